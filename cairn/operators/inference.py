@@ -54,6 +54,9 @@ def bootstrap_means(df: DataFrame, value: str, key: Column, reps: int, seed: int
     if shift is not None:
         v = v + shift
     rows = df.select(key.alias("k"), v.alias("x")).where(F.col("x").isNotNull())
+    # The work is rows × replicates; spread it over every core even when the input arrives as a few
+    # coalesced partitions. Draws depend on the row key, not the partition, so results are unchanged.
+    rows = rows.repartition(df.sparkSession.sparkContext.defaultParallelism)
     rep_ids = np.arange(1, reps + 1, dtype=np.int64)
 
     def fold(batches):
