@@ -67,10 +67,10 @@ def sketch_batches(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return sketch
 
 
-def spanning_links(similar: Callable[[int], np.ndarray], count: int) -> tuple[list[int], list[int]]:
+def spanning_links(similar: Callable[[int, np.ndarray], np.ndarray], count: int) -> tuple[list[int], list[int]]:
     """Pairs that connect all items which links can connect, at most one fewer than there are items.
 
-    ``similar(i)`` says for every item whether it is linked with item ``i``.
+    ``similar(i, others)`` says which of the numbered ``others`` are linked with item ``i``.
     """
     alone, ends = np.ones(count, bool), ([], [])
     for start in range(count):
@@ -80,7 +80,8 @@ def spanning_links(similar: Callable[[int], np.ndarray], count: int) -> tuple[li
         waiting = [start]
         while waiting and alone.any():
             item = waiting.pop()
-            found = np.flatnonzero(similar(item) & alone).tolist()
+            others = np.flatnonzero(alone)
+            found = others[similar(item, others)].tolist()
             alone[found] = False
             waiting += found
             ends[0].extend([item] * len(found))
@@ -98,7 +99,7 @@ def likely_links(least: float) -> Callable[[pa.Table], pa.Table]:
     def link(cell: pa.Table) -> pa.Table:
         buckets = np.array(cell["bands"].to_pylist(), np.int64).view(np.uint16)
         return link_table(cell["id"], spanning_links(
-            lambda i: np.count_nonzero(buckets == buckets[i], axis=1) >= least, len(buckets)))
+            lambda i, others: np.count_nonzero(buckets[others] == buckets[i], axis=1) >= least, len(buckets)))
 
     return link
 
@@ -115,12 +116,12 @@ def exact_links(length: int, percent: int) -> Callable[[pa.Table], pa.Table]:
         values, codes = np.unique(np.concatenate(sets), return_inverse=True)
         marked = np.zeros(len(values), bool)
 
-        def similar(i: int) -> np.ndarray:
+        def similar(i: int, others: np.ndarray) -> np.ndarray:
             own = codes[starts[i]:starts[i] + sizes[i]]
             marked[own] = True
             shared = np.add.reduceat(marked[codes], starts, dtype=np.int64)
             marked[own] = False
-            return 100 * shared >= percent * (sizes[i] + sizes - shared)
+            return (100 * shared >= percent * (sizes[i] + sizes - shared))[others]
 
         return link_table(cell["id"], spanning_links(similar, len(sets)))
 
