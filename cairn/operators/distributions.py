@@ -16,7 +16,7 @@ def histogram(df: DataFrame, value: str | Column, bins: int = 30, binwidth: floa
     """Counts and densities in equal-width bins centred on whole multiples of the width.
 
     Width is ``binwidth`` if given, else (max − min) / (bins − 1), and 1 when all values are equal.
-    Bin k covers ((k − ½)w, (k + ½)w]. Every bin from the minimum's to the maximum's appears, empty
+    Bin k covers ((k − ½)w, (k + ½)w]; the lowest one also holds its lower edge. Every bin from the minimum's to the maximum's appears, empty
     ones with count 0. The bin grid comes from one aggregate; counting is one grouped pass.
     """
     v = F.col(value) if isinstance(value, str) else value
@@ -29,10 +29,11 @@ def histogram(df: DataFrame, value: str | Column, bins: int = 30, binwidth: floa
     stats = stats.withColumn("w", w)
     w_s = stats.select("w").scalar()
     n_s = stats.select("n").scalar()
-    k = F.ceil(F.col("x") / w_s - F.lit(0.5))
+    stats = stats.withColumn("first", F.floor(F.col("lo") / F.col("w") - 0.5) + 1)
+    k = F.greatest(F.ceil(F.col("x") / w_s - F.lit(0.5)), stats.select("first").scalar())
     counts = x.groupBy(k.alias("k")).agg(F.count(F.lit(1)).alias("count"))
     grid = stats.where(F.col("n") > 0).select(
-        F.explode(F.sequence(F.ceil(F.col("lo") / F.col("w") - 0.5), F.ceil(F.col("hi") / F.col("w") - 0.5))).alias("k")
+        F.explode(F.sequence("first", F.greatest("first", F.ceil(F.col("hi") / F.col("w") - 0.5)))).alias("k")
     )
     j = grid.join(counts, "k", "left").withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long"))
     c = F.col("k") * w_s

@@ -282,12 +282,16 @@ def house_model_fit_stats(spark: SparkSession, base_dir: str, terms: Sequence[st
                                         "f_statistic double, f_df1 int, f_df2 long, f_p_value double")
 
 
+#: Leverage this close to 1 is 1 but for rounding: the sale alone fixes a coefficient.
+FULL_LEVERAGE = 1e-7
+
+
 def house_regression_diagnostics(spark: SparkSession, base_dir: str, terms: Sequence[str] = DEFAULT_TERMS) -> DataFrame:
     """Per sale: fitted price, residual, leverage, standardised residual and scale-location value."""
     _, _, frame, _, fit = _fit(spark, base_dir, terms)
     rows = fitted_rows(frame, fit, ["id", "date"])
     sigma = float(fit.sigma)
-    std = F.when(F.col("leverage") < 1, F.col("residual") / (F.lit(sigma) * F.sqrt(1 - F.col("leverage"))))
+    std = F.when(F.col("leverage") < 1 - FULL_LEVERAGE, F.col("residual") / (F.lit(sigma) * F.sqrt(1 - F.col("leverage"))))
     return rows.select(
         "id", "date", F.col("y").alias("price"), "fitted", "residual", "leverage", std.alias("std_residual"),
         F.sqrt(F.abs(std)).alias("sqrt_abs_std_residual"),
@@ -314,7 +318,7 @@ def house_forward_selection(spark: SparkSession, base_dir: str, max_steps: int =
     zz = cross_products(frame, len(design.names))
     cols_of = {t: [i for i, s in enumerate(design.source_terms) if s == t] for t in candidates}
     chosen: list[str] = []
-    best_adj = -np.inf
+    best_adj = 0.0
     rows = []
     for step in range(1, max_steps + 1):
         scored = []
