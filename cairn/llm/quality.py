@@ -85,7 +85,7 @@ def limits(scored: DataFrame) -> DataFrame:
         return df.select(*(c for c in ("lang", "source") if c in df.columns), F.when(
             F.col("n") >= LEAST_GROUP, F.struct(*(highest(F.col(m), s).alias(m) for m, s in MEASURES.items()))).alias(name))
 
-    corpus = merged().select(*(highest(F.col(m), s).alias(m) for m, s in MEASURES.items())).first()
+    corpus = merged().select(*(F.when(F.col("n") > 0, highest(F.col(m), s)).alias(m) for m, s in MEASURES.items())).first()
     by_corpus = F.struct(*(F.lit(corpus[m]).cast("double").alias(m) for m in MEASURES))
     by_language = wide(merged("lang"), "by_language").withColumnRenamed("lang", "language")
     return wide(groups, "by_source").join(by_language, F.col("lang").eqNullSafe(F.col("language"))).select(
