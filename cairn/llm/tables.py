@@ -29,4 +29,9 @@ def small_enough(df: DataFrame, width: int, limit_mb: int = 64) -> DataFrame:
 
     A larger table comes back without the hint, so that Spark joins it by a shuffle.
     """
-    return F.broadcast(df) if df.count() * width <= limit_mb << 20 else df
+    return fitting(df, df.count() * width, limit_mb)
+
+
+def fitting(df: DataFrame, size: int, limit_mb: int = 64) -> DataFrame:
+    """``df`` with a broadcast hint if its ``size`` in bytes is at most ``limit_mb``."""
+    return F.broadcast(df) if size <= limit_mb << 20 else df

@@ -11,6 +11,12 @@ import xxhash
 #: Odd multiplier that combines the hashes of consecutive words.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
+#: Odd multiplier that spreads the bits of a hash.
+MIX = np.uint64(0xD6E8FEB86659FD93)
+
+#: A 64-bit value for each byte.
+BYTES = np.array([xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)], np.uint64)
+
 #: Words whose hashes one task remembers; the memory is emptied when full.
 REMEMBERED = 500_000
 
@@ -60,6 +66,31 @@ def words_left(counts: np.ndarray) -> np.ndarray:
     return np.repeat(np.cumsum(counts), counts) - np.arange(counts.sum())
 
 
+def split_hashes(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and hash of every word in texts that stand one after the other.
+
+    ``text`` holds their bytes, with a space for all that parts words; ``starts`` lists where texts begin.
+    A word's hash is a polynomial of its bytes, taken as a difference of running sums.
+    """
+    inside = text != 32
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    inner = starts[(starts > 0) & (starts < len(text))]
+    first[inner] |= inside[inner]
+    last[inner - 1] |= inside[inner - 1]
+    begins, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    powers, inverse = np.full((2, len(text)), [[STEP], [pow(int(STEP), -1, 1 << 64)]], np.uint64)
+    np.multiply.accumulate(powers, out=powers)
+    np.multiply.accumulate(inverse, out=inverse)
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(BYTES[text] * powers, out=sums[1:])
+    hashes = (sums[ends] - sums[begins]) * inverse[begins]
+    for shift in (32, 29):
+        hashes = (hashes ^ (hashes >> np.uint64(shift))) * MIX
+    return begins, hashes ^ (hashes >> np.uint64(32))
+
+
 def sequence_hashes(hashes: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from each position on; words after the end of a text count as none."""
     padded = np.concatenate([hashes, np.zeros(length, np.uint64)])
