@@ -288,3 +288,29 @@ SELECT game_id, side, position, player_name, team_name, 'kills' AS stat, kills A
 UNION ALL SELECT game_id, side, position, player_name, team_name, 'deaths', deaths FROM p
 UNION ALL SELECT game_id, side, position, player_name, team_name, 'assists', assists FROM p
 """
+
+
+def champion_presence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Picks, wins and bans of each champion, and the share of games in which it was picked or banned."""
+    t = match_rows(spark, base_dir)
+    picks = t.where("player_name is not null").select(
+        "game_id", "champion", F.lit(1).alias("pick"), F.col("winner").cast("int").alias("win"), F.lit(0).alias("ban"))
+    bans = t.where("player_name is null").select(
+        "game_id", F.explode(F.array(*BAN_SLOTS)).alias("champion"), F.lit(0).alias("pick"), F.lit(0).alias("win"), F.lit(1).alias("ban"))
+    games = picks.union(bans).where("champion is not null").groupBy("champion", "game_id").agg(
+        *(F.sum(c).alias(c) for c in ("pick", "win", "ban")))
+    played = t.agg(F.count_distinct("game_id")).scalar()
+    return games.groupBy("champion").agg(
+        F.sum("pick").alias("picks"), F.sum("win").alias("wins"), F.sum("ban").alias("bans"), F.count("*").alias("games")).select(
+        "champion", "picks", "wins", F.try_divide("wins", "picks").alias("win_rate"), "bans", (F.col("games") / played).alias("presence"))
+
+
+CHAMPION_PRESENCE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM match_rows),
+e AS (SELECT game_id, champion, 1 AS pick, winner::INT AS win, 0 AS ban FROM t WHERE player_name IS NOT NULL
+      UNION ALL
+      SELECT game_id, unnest([ban_1, ban_2, ban_3, ban_4, ban_5]), 0, 0, 1 FROM t WHERE player_name IS NULL)
+SELECT champion, sum(pick)::BIGINT AS picks, sum(win)::BIGINT AS wins, sum(win) / nullif(sum(pick), 0) AS win_rate,
+       sum(ban)::BIGINT AS bans, count(DISTINCT game_id) / (SELECT count(DISTINCT game_id) FROM t) AS presence
+FROM e WHERE champion IS NOT NULL GROUP BY champion
+"""

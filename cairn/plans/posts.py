@@ -179,3 +179,11 @@ SELECT screen_name, map_from_entries(list((source, n))) AS sources, count(*)::IN
        arg_min(source, (-n, source)) AS main_source
 FROM per GROUP BY screen_name
 """
+
+
+def posts_matching_pattern(spark: SparkSession, base_dir: str, column: str = "hashtags", pattern: str = r"^c\(") -> DataFrame:
+    """Posts whose text ``column`` matches a regular expression anywhere; by default, hashtags stored as a list."""
+    return posts(spark, base_dir).where(F.col(column).rlike(pattern)).select("tweet_id", F.col(column).alias("value"))
+
+
+POSTS_MATCHING_PATTERN_SQL = r"SELECT tweet_id, hashtags AS value FROM posts WHERE regexp_matches(hashtags, '^c\(')"

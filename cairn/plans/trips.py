@@ -594,3 +594,25 @@ def approx_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     t = trips(spark, base_dir).where(F.col("stop_time") >= F.col("start_time"))
     t = t.withColumn("minutes", minutes_between(F.col("start_time"), F.col("stop_time")))
     return approx_quantiles(t, "minutes", [0.5, 0.9, 0.99], by=["type"], names=["p50", "p90", "p99"])
+
+
+def bike_ride_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minutes ridden per bike: total, mean, longest and shortest trip, and the mean in each calendar month."""
+    clean, _ = clean_trips(load(spark, base_dir, "bike_trips"))
+    mins = F.col("duration_mins")
+    return clean.groupBy("bike_id").agg(
+        F.count("*").alias("n_trips"), F.sum(mins).alias("total_mins"), F.avg(mins).alias("mean_mins"),
+        F.max(mins).alias("max_mins"), F.min(mins).alias("min_mins"),
+        *(F.avg(F.when(F.col("month") == i, mins)).alias(name) for i, name in enumerate(MATRIX_MONTHS, 1)))
+
+
+BIKE_RIDE_DURATIONS_SQL = """
+WITH t AS (SELECT bike_id, month(start_time) AS m, round(epoch_us(stop_time - start_time) / 60000000.0, 2) AS d
+           FROM (SELECT DISTINCT * FROM bike_trips WHERE stop_time >= start_time))
+SELECT bike_id, count(*) AS n_trips, sum(d) AS total_mins, avg(d) AS mean_mins, max(d) AS max_mins, min(d) AS min_mins,
+       avg(d) FILTER (m = 1) AS jan, avg(d) FILTER (m = 2) AS feb, avg(d) FILTER (m = 3) AS mar,
+       avg(d) FILTER (m = 4) AS apr, avg(d) FILTER (m = 5) AS may, avg(d) FILTER (m = 6) AS jun,
+       avg(d) FILTER (m = 7) AS jul, avg(d) FILTER (m = 8) AS aug, avg(d) FILTER (m = 9) AS sep,
+       avg(d) FILTER (m = 10) AS oct, avg(d) FILTER (m = 11) AS nov, avg(d) FILTER (m = 12) AS dec
+FROM t GROUP BY bike_id
+"""

@@ -15,6 +15,7 @@ CASES = [
     (matches.top_bans, matches.TOP_BANS_SQL),
     (matches.most_picked_and_banned, matches.MOST_PICKED_AND_BANNED_SQL),
     (matches.player_metric_series, matches.PLAYER_METRIC_SERIES_SQL),
+    (matches.champion_presence, matches.CHAMPION_PRESENCE_SQL),
     (matches.match_stats_long, matches.MATCH_STATS_LONG_SQL),
 ]
 

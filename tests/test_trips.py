@@ -26,6 +26,7 @@ CASES = [
     (trips.start_only_stations, trips.START_ONLY_STATIONS_SQL),
     (trips.trip_date_counts, trips.TRIP_DATE_COUNTS_SQL),
     (trips.bike_day_journeys, trips.BIKE_DAY_JOURNEYS_SQL),
+    (trips.bike_ride_durations, trips.BIKE_RIDE_DURATIONS_SQL),
     (trips.prepare_bike_trips, trips.PREPARE_BIKE_TRIPS_SQL),
 ]
 
