@@ -130,9 +130,13 @@ def exact_links(length: int, percent: int) -> Callable[[pa.Table], pa.Table]:
 
 def cells(members: DataFrame, keys: list[str], weight: Column, limit: int) -> DataFrame:
     """Members of each group dealt into cells (``i``, ``j``) of bounded weight, where every two of them meet."""
-    sizes = members.groupBy(keys).agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
+    return dealt(members.join(members.groupBy(keys).agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks")), keys))
+
+
+def dealt(members: DataFrame) -> DataFrame:
+    """Members in the cells of their group, which has as many blocks as their column ``blocks`` says."""
     own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    return members.join(sizes, keys).withColumn("own", own).withColumn(
+    return members.withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
         {"i": F.least("own", "other"), "j": F.greatest("own", "other")})
 
