@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -48,9 +49,6 @@ CLUE = re.compile(r"licen[cs]e|permission|software|copyright|redistribut|warrant
 LEAST_COVERED = 0.9
 NAMING = frozenset("mit apache gnu lesser affero bsd isc mozilla cc by sa nc nd 1 2 3 4 0 clause".split())
 
-#: Best wordings by compression that are compared word by word.
-COMPARED = 4
-
 
 def plain(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
@@ -76,21 +74,24 @@ class Wordings:
             " ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, words in self.known]
 
     def found(self, block: str) -> Iterator[dict[str, object]]:
-        """Licences of a block: the wordings that save most bytes, confirmed by their differences."""
+        """Licences of a block: every wording whose words are there, those that save most bytes first, confirmed by its differences."""
         words = plain(block)
+        held = Counter(words)
         data = " ".join(words).encode()
         size = len(self.bare.compress(data))
         saved = [size - len(primed.compress(data)) for primed in self.primed]
         best: dict[str, dict[str, object]] = {}
-        for i in sorted(range(len(saved)), key=saved.__getitem__, reverse=True)[:COMPARED]:
+        for i in sorted(range(len(saved)), key=saved.__getitem__, reverse=True):
             name, wording = self.known[i]
+            if (Counter(wording) & held).total() < LEAST_COVERED * len(wording):
+                continue
             steps = SequenceMatcher(None, wording, words, autojunk=False).get_opcodes()
             missing = [w for kind, a, b, _, _ in steps if kind in ("replace", "delete") for w in wording[a:b]]
             inside = [s for s in steps if s[0] == "equal"]
             added = [w for kind, _, _, a, b in steps if kind in ("replace", "insert") and inside
                      and inside[0][3] < a < inside[-1][4] for w in words[a:b]]
             covered = 1 - len(missing) / len(wording)
-            if saved[i] > 0 and covered >= LEAST_COVERED and NAMING.isdisjoint([*missing, *added]) and (
+            if covered >= LEAST_COVERED and NAMING.isdisjoint([*missing, *added]) and (
                     name not in best or covered > best[name]["covered"]):
                 best[name] = {"license": name, "covered": covered, "missing": missing, "added": added}
         yield from best.values()
