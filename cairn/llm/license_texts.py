@@ -37,17 +37,59 @@ WORDINGS = (
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies."""),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public
+        License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later
+        version."""),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General
+        Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any
+        later version."""),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General
+        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
+        later version."""),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General
+        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
+        later version."""),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0
+        which is available at"""),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    *(("BSD-2-Clause", f"""Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: {first} Redistributions of source code must retain the above copyright notice, this list
+        of conditions and the following disclaimer. {second} Redistributions in binary form must reproduce the above copyright
+        notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
+        the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+        WARRANTIES""") for first, second in (("1.", "2."), ("*", "*"))),
+    ("Zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+        liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for any
+        purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following
+        restrictions:"""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and
+        accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and
+        transmit the Software"""),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
 
 #: Words that a line of a licence notice holds.
-CLUE = re.compile(r"licen[cs]e|permission|software|copyright|redistribut|warrant", re.IGNORECASE)
+CLUE = re.compile(r"licen[cs]e|creative commons|permission|software|copyright|redistribut|disclaimer|warrant", re.IGNORECASE)
 
 #: Share of a wording's words that must stand in the block in order; words that name licences must all be there.
 LEAST_COVERED = 0.9
-NAMING = frozenset("mit apache gnu lesser affero bsd isc mozilla cc by sa nc nd 1 2 3 4 0 clause".split())
+NAMING = frozenset("""mit apache gnu lesser library affero bsd isc mozilla eclipse cc cc0 by sa nc nd attribution sharealike
+    noncommercial noderivatives noderivs endorse 1 2 3 4 0 clause""".split())
 
 
 def plain(text: str) -> list[str]:
@@ -55,12 +97,12 @@ def plain(text: str) -> list[str]:
 
 
 def candidate_blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Lines with a clue, joined with the next ones if at most two lines lie between; and their first line."""
+    """Lines with a clue, joined with the next ones if at most two lines lie between, and the two lines after; and their first line."""
     lines = text.split("\n")
     clues = [i for i, line in enumerate(lines) if CLUE.search(line)]
     while clues:
         size = next((k for k in range(1, len(clues)) if clues[k] - clues[k - 1] > 3), len(clues))
-        yield clues[0], "\n".join(lines[clues[0]:clues[size - 1] + 1])
+        yield clues[0], "\n".join(lines[clues[0]:clues[size - 1] + 3])
         clues = clues[size:]
 
 
