@@ -35,6 +35,9 @@ AROUND = frozenset("""ad ads advert adverts advertisement advertising banner bre
     notices pagination popup promo promotion related replies respond share sharing sidebar signup skip social sponsor
     sponsored subscribe toolbar widget""".split())
 
+#: Elements that hold the main text, whose names tell what else the page has.
+HOLDERS = frozenset("html body main article".split())
+
 #: An open element of the first kind ends when one of the second starts.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}}
 
@@ -96,7 +99,8 @@ def blocks(page: str) -> Iterator[tuple[Part, str]]:
             r"(?<=[a-z])(?=[A-Z])", " ", "".join(found)).lower())})
         label = ".".join([tag, *names])
         article = above.article or tag in ("article", "main")
-        around = above.around or tag in ASIDE or not AROUND.isdisjoint(names) or tag == "header" and not above.article
+        named = tag not in HOLDERS and not AROUND.isdisjoint(names)
+        around = above.around or tag in ASIDE or named or tag == "header" and not above.article
         above.children.append(label)
         open_parts.append(Part(tag, f"{above.path}/{label}", article, around, not names and above.article))
     yield from block()
