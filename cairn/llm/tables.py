@@ -35,3 +35,16 @@ def small_enough(df: DataFrame, width: int, limit_mb: int = 64) -> DataFrame:
 def fitting(df: DataFrame, size: int, limit_mb: int = 64) -> DataFrame:
     """``df`` with a broadcast hint if its ``size`` in bytes is at most ``limit_mb``."""
     return F.broadcast(df) if size <= limit_mb << 20 else df
+
+
+def joined_with_common(rows: DataFrame, names: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns that ``names`` has for their ``key``; its ``copies`` say how many rows have it.
+
+    Keys of over a thousandth of all rows, of which there are fewer than a thousand, are broadcast, so that
+    no task gets all rows of a common key. Both tables must be written ones, as they are read twice.
+    """
+    total = names.agg(F.sum("copies")).first()[0] or 0
+    common = names.where(F.col("copies") * 1000 > total)
+    rare = names.where(F.col("copies") * 1000 <= total)
+    return rows.join(F.broadcast(common), key).unionByName(
+        rows.join(F.broadcast(common.select(key)), key, "left_anti").join(rare, key))
