@@ -452,10 +452,3 @@ def test_renovated_share(spark: SparkSession, base_dir: str, p0: float = 0.05, r
     r = binomial_share_replicates(spark, obs.select("n").scalar(), F.lit(float(p0)), reps, seed)
     p = r.agg(F.avg((F.col("stat") >= obs.select("observed_prop").scalar()).cast("double"))).scalar()
     return obs.select("n", "observed_prop", F.lit(float(p0)).alias("p0"), F.lit(reps).alias("reps"), p.alias("p_value"))
-
-
-def latest_house_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per property: its latest sale (highest price, then lowest other columns, on ties)."""
-    from cairn.streaming.merge import latest_per_key
-
-    return latest_per_key(load(spark, base_dir, "house_sales"))

@@ -9,6 +9,7 @@ from cairn.functions.text import folded_contains, hashtag_list, mentions, strip_
 from cairn.operators.relational import number_small, rank_small, top_k_with_ties
 from cairn.sources.storage import scratch_path
 from cairn.sources.tables import load
+from cairn.streaming.profiles import fold_tag, partial_profiles, shown_profiles
 
 
 def posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,3 +188,12 @@ def posts_matching_pattern(spark: SparkSession, base_dir: str, column: str = "ha
 
 
 POSTS_MATCHING_PATTERN_SQL = r"SELECT tweet_id, hashtags AS value FROM posts WHERE regexp_matches(hashtags, '^c\(')"
+
+
+def folded_tag_profiles(spark: SparkSession, base_dir: str, tag: str | None = None, into: str | None = None) -> DataFrame:
+    """Account profiles after one hashtag was merged into another; by default, the second most common into the first."""
+    if tag is None or into is None:
+        counts = post_hashtags(spark, base_dir).groupBy("hashtag").count().orderBy(F.desc("count"), "hashtag")
+        common = [r.hashtag for r in counts.limit(2).collect()]
+        into, tag = into or common[0], tag or common[-1]
+    return fold_tag(shown_profiles(partial_profiles(posts(spark, base_dir))), tag, into)

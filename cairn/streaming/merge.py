@@ -9,11 +9,11 @@ over a struct that encodes that order, so it combines map-side and never gathers
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.streaming.versions import latest_version, write_version
+
 
 def latest_per_key(df: DataFrame, key: str = "id", ts: str = "date", value: str = "price") -> DataFrame:
     """One row per ``key``: latest ``ts``; then highest ``value`` (null lowest); then lowest other columns."""
@@ -36,23 +36,9 @@ def merge_batch(current: DataFrame | None, batch: DataFrame, key: str = "id") ->
 def merge_into(spark: SparkSession, table_root: str, batch: DataFrame, key: str = "id") -> str:
     """Merge ``batch`` into the versioned table under ``table_root``; returns the new version's path.
 
-    Each merge writes a complete new version folder (``v-<n>-<id>``) through Spark's commit protocol
-    and never edits an older one, so a stopped merge leaves the previous version intact.
+    Each merge writes a complete new version through Spark's commit protocol and never edits an older
+    one, so a stopped merge leaves the previous version intact.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_root)
-    fs = path.getFileSystem(conf)
-    versions = []
-    if fs.exists(path):
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("v-") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                versions.append((int(name.split("-")[1]), st.getPath().toString()))
-    versions.sort()
-    current = spark.read.parquet(versions[-1][1]) if versions else None
-    merged = merge_batch(current, batch, key)
-    n = versions[-1][0] + 1 if versions else 1
-    out = f"{table_root.rstrip('/')}/v-{n:06d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(out)
-    return out
+    version = latest_version(spark, table_root)
+    current = spark.read.parquet(version[1]) if version else None
+    return write_version(merge_batch(current, batch, key), table_root, version[0] + 1 if version else 1)
