@@ -74,6 +74,19 @@ def t_two_sided_p(t: float | None, df: float | None) -> float | None:
     return betainc(df / 2.0, 0.5, df / (df + t * t))
 
 
+def t_quantile(p: float, df: float) -> float:
+    """The value that Student's t with ``df`` degrees of freedom stays below with probability ``p``, for ``p`` over a half."""
+    if df <= 0:
+        return math.nan
+    low, high = 0.0, 1.0
+    while t_two_sided_p(high, df) > 2 * (1 - p):
+        high *= 2
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (middle, high) if t_two_sided_p(middle, df) > 2 * (1 - p) else (low, middle)
+    return high
+
+
 def f_upper_p(f: float | None, d1: float | None, d2: float | None) -> float | None:
     """P(F >= f) for the F distribution with (d1, d2) degrees of freedom."""
     if f is None or d1 is None or d2 is None or d1 <= 0 or d2 <= 0 or (isinstance(f, float) and math.isnan(f)):

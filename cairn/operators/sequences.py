@@ -143,3 +143,19 @@ def compare_sequences(a: Column, b: Column) -> Column:
         .when(F.array_sort(a) == F.array_sort(b), F.lit("reordered"))
         .otherwise(F.lit("different"))
     )
+
+
+def running_totals(df: DataFrame, entity: Sequence[str], order: str, bucket: Column, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the entity's rows up to and including this one in ``order``.
+
+    ``order`` must be unique within an entity and ``bucket`` must not decrease along it. Each bucket is
+    summed on its own and starts from the total of the entity's earlier buckets.
+    """
+    entity = list(entity)
+    rows = df.withColumn("_bucket", bucket)
+    totals = rows.groupBy(*entity, "_bucket").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(*entity).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*entity, "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(*entity, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn(name, F.sum(value).over(within)).join(starts, [*entity, "_bucket"]).select(
+        *df.columns, (F.col(name) + F.col("_start")).alias(name))

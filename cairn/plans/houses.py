@@ -8,17 +8,20 @@ only coefficient-sized results leave the executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairn.functions.stats import f_upper_p, t_two_sided_p
+from cairn.functions.stats import f_upper_p, t_quantile, t_two_sided_p
+from cairn.operators.associations import category_associations
 from cairn.operators.distributions import histogram, normal_fit, normal_qq, sigma_coverage
 from cairn.operators.inference import bootstrap_means, binomial_share_replicates, percentile_interval, row_key
 from cairn.operators.linear import (
-    build_design, cross_products, design_frame, fitted_rows, linear_dependencies, ols_from_cross,
+    build_design, cross_products, design_frame, fitted_rows, linear_dependencies, ols_from_cross, rank_deficient_terms, string_levels,
 )
 from cairn.operators.quantiles import exact_quantile, exact_quantiles
 from cairn.operators.relational import filter_vs_aggregate
@@ -53,8 +56,11 @@ def _plain(rows):
 
 def model_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct priced sales with boolean waterfront and renovated flags, basement and location left out."""
-    h = load(spark, base_dir, "house_sales").dropDuplicates().where(F.col("price").isNotNull())
-    return h.select(
+    return model_columns(load(spark, base_dir, "house_sales").dropDuplicates().where(F.col("price").isNotNull()))
+
+
+def model_columns(sales: DataFrame) -> DataFrame:
+    return sales.select(
         "id", "date", "price", "bedrooms", "bathrooms", "sqft_living", "sqft_lot", "floors",
         (F.col("waterfront") != 0).alias("waterfront"), "view", "condition", "grade", "sqft_above", "yr_built",
         (F.col("yr_renovated") != 0).alias("renovated"), "zipcode",
@@ -387,6 +393,62 @@ def house_pairwise_correlations(spark: SparkSession, base_dir: str, columns: Seq
     return spark.createDataFrame(_plain(rows), "col_x string, col_y string, n long, r double, p_value double")
 
 
+def house_category_associations(spark: SparkSession, base_dir: str, numbers: Sequence[str] = CORRELATION_COLUMNS,
+                                categories: Sequence[str] = ("waterfront", "renovated", "zipcode")) -> DataFrame:
+    """How strongly each categorical column goes with every number (eta squared) and with each other (Cramér's V)."""
+    return category_associations(model_data(spark, base_dir), numbers, categories)
+
+
+HOUSE_CATEGORY_ASSOCIATIONS_SQL = _MODEL_SQL + """,
+long AS (UNPIVOT (SELECT price::DOUBLE AS price, bedrooms::DOUBLE AS bedrooms, bathrooms::DOUBLE AS bathrooms,
+                         sqft_living::DOUBLE AS sqft_living, sqft_lot::DOUBLE AS sqft_lot, floors::DOUBLE AS floors, view::DOUBLE AS view,
+                         condition::DOUBLE AS condition, grade::DOUBLE AS grade, sqft_above::DOUBLE AS sqft_above, yr_built::DOUBLE AS yr_built,
+                         waterfront::VARCHAR AS c1, renovated::VARCHAR AS c2, zipcode AS c3 FROM md)
+         ON price, bedrooms, bathrooms, sqft_living, sqft_lot, floors, view, condition, grade, sqft_above, yr_built INTO NAME col_x VALUE v),
+mixed AS (SELECT col_x, unnest(['waterfront', 'renovated', 'zipcode']) AS col_y, unnest([c1, c2, c3]) AS level, v FROM long),
+present AS (SELECT *, avg(v) OVER (PARTITION BY col_x, col_y) AS mean, avg(v) OVER (PARTITION BY col_x, col_y, level) AS level_mean
+            FROM mixed WHERE level IS NOT NULL),
+pairs AS (SELECT unnest(['waterfront', 'waterfront', 'renovated']) AS col_x, unnest(['renovated', 'zipcode', 'zipcode']) AS col_y,
+                 unnest([waterfront::VARCHAR, waterfront::VARCHAR, renovated::VARCHAR]) AS a, unnest([renovated::VARCHAR, zipcode, zipcode]) AS b FROM md),
+cross_table AS (SELECT col_x, col_y, a, b, count(*) AS k FROM pairs WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY ALL),
+shares AS (SELECT *, k * k / (sum(k) OVER (PARTITION BY col_x, col_y, a) * sum(k) OVER (PARTITION BY col_x, col_y, b)) AS share FROM cross_table)
+SELECT col_x, col_y, count(*) AS n, 'eta_squared' AS measure,
+       CASE WHEN count(DISTINCT level) > 1 AND min(v) < max(v) THEN sum((level_mean - mean) ^ 2) / sum((v - mean) ^ 2) END AS strength
+FROM present GROUP BY col_x, col_y
+UNION ALL
+SELECT col_x, col_y, sum(k)::BIGINT, 'cramers_v',
+       CASE WHEN least(count(DISTINCT a), count(DISTINCT b)) > 1
+            THEN sqrt(greatest(sum(share) - 1, 0) / (least(count(DISTINCT a), count(DISTINCT b)) - 1)) END
+FROM shares GROUP BY col_x, col_y
+"""
+
+
+def estimate_missing_prices(spark: SparkSession, base_dir: str, terms: Sequence[str] = DEFAULT_TERMS, confidence: float = 0.95) -> DataFrame:
+    """Estimated price of each distinct sale recorded without one, with a prediction interval.
+
+    Terms that repeat a combination of earlier ones are left out of the fit. Sales with a missing
+    predictor, or of a category without any priced sale, get no estimate.
+    """
+    md = model_data(spark, base_dir).dropna(subset=list(terms))
+    levels = {t: string_levels(md, t) for t, kind in md.dtypes if t in terms and kind == "string"}
+    design = build_design(md, terms, levels=levels)
+    sums = cross_products(design_frame(md, design, "price"), len(design.names))
+    aliased = set(rank_deficient_terms(sums[:-1, :-1], design.names))
+    kept = [i for i in range(len(design.names)) if i not in aliased]
+    fit = ols_from_cross(sums, design.names, kept)
+    reach = t_quantile((1 + confidence) / 2, fit.df_resid) * fit.sigma
+
+    unpriced = load(spark, base_dir, "house_sales").dropDuplicates().where(F.col("price").isNull())
+    rows = model_columns(unpriced)
+    known = reduce(and_, [F.col(t).isin(of) for t, of in levels.items()] + [F.col(t).isNotNull() for t in terms])
+    frame = rows.select("id", "date", F.coalesce(known, F.lit(False)).alias("known"), F.array(
+        *[F.coalesce(design.columns[i], F.lit(0.0)) for i in kept]).alias("x"), F.lit(0.0).alias("y"))
+    found = fitted_rows(frame, fit, ["id", "date", "known"])
+    half = F.lit(float(reach)) * F.sqrt(1 + F.col("leverage"))
+    return found.select("id", "date", *[F.when(F.col("known"), value).alias(name) for name, value in [
+        ("estimated_price", F.col("fitted")), ("lower", F.col("fitted") - half), ("upper", F.col("fitted") + half)]])
+
+
 def _distinct_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir, "house_sales").dropDuplicates()
 

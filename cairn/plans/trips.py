@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.operators.relational import top_k_with_ties
-from cairn.operators.sequences import compare_sequences, contains_all, flag_walk, is_subsequence, with_next
+from cairn.operators.sequences import compare_sequences, contains_all, flag_walk, is_subsequence, running_totals, with_next
 from cairn.operators.quantiles import approx_quantiles
 from cairn.sources.storage import scratch_path
 from cairn.sources.tables import load
@@ -616,3 +616,28 @@ SELECT bike_id, count(*) AS n_trips, sum(d) AS total_mins, avg(d) AS mean_mins,
        avg(d) FILTER (m = 10) AS oct, avg(d) FILTER (m = 11) AS nov, avg(d) FILTER (m = 12) AS dec
 FROM t GROUP BY bike_id
 """
+
+
+def hour_start(time: Column) -> Column:
+    """The start of a local time's hour, whatever the session's time zone."""
+    return time - F.make_dt_interval(mins=F.minute(time), secs=F.date_part(F.lit("SECOND"), time))
+
+
+def station_hourly_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departures and arrivals per station and hour, with the running surplus of arrivals."""
+    clean, _ = clean_trips(load(spark, base_dir, "bike_trips"))
+    ends = F.array(
+        F.struct(F.col("start_station").alias("station"), hour_start(F.col("start_time")).alias("hour"), F.lit(1).alias("left"), F.lit(0).alias("reached")),
+        F.struct(F.col("end_station").alias("station"), hour_start(F.col("stop_time")).alias("hour"), F.lit(0).alias("left"), F.lit(1).alias("reached")))
+    hours = clean.select(F.inline(ends)).groupBy("station", "hour").agg(
+        F.sum("left").alias("departures"), F.sum("reached").alias("arrivals")).withColumn("surplus", F.col("arrivals") - F.col("departures"))
+    return running_totals(hours, ["station"], "hour", F.to_date("hour"), "surplus", "balance").drop("surplus")
+
+
+STATION_HOURLY_BALANCE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bike_trips WHERE stop_time >= start_time),
+e AS (SELECT start_station AS station, date_trunc('hour', start_time) AS hour, 1 AS d, 0 AS a FROM t
+      UNION ALL SELECT end_station, date_trunc('hour', stop_time), 0, 1 FROM t),
+h AS (SELECT station, hour, sum(d)::BIGINT AS departures, sum(a)::BIGINT AS arrivals FROM e GROUP BY 1, 2)
+SELECT *, (sum(arrivals - departures) OVER (PARTITION BY station ORDER BY hour))::BIGINT AS balance FROM h
+"""
