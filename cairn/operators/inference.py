@@ -1,8 +1,8 @@
 """Resampling inference that is repeatable and independent of partitioning.
 
-Randomness comes from a counter-based hash of (seed, replicate, row key), or from NumPy generators
-seeded by (seed, replicate[, bucket]), never from a stream whose state depends on how rows are
-split into tasks. Work per replicate is folded into per-task partial sums before any shuffle.
+Randomness comes from NumPy generators seeded by what is drawn for, such as a value or a replicate,
+never from a stream whose state depends on how rows are split into tasks. Rows of equal value share
+their draws, so that work grows with distinct values, and tasks fold it into partial sums.
 """
 
 from __future__ import annotations
@@ -15,26 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_M64 = np.uint64(0xFFFFFFFFFFFFFFFF)
-# Cumulative Poisson(1) probabilities P(K <= k) for k = 0..15; weights beyond 16 have probability < 1e-14.
-_POISSON1_CDF = np.cumsum([math.exp(-1.0) / math.factorial(k) for k in range(16)])
-
-
-def _mix64(z: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser on uint64 arrays (wrapping arithmetic)."""
-    with np.errstate(over="ignore"):
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return z ^ (z >> np.uint64(31))
-
-
-def hash_uniforms(seed: int, keys: np.ndarray, reps: np.ndarray) -> np.ndarray:
-    """Uniforms in (0, 1), one per (key, replicate): a len(keys) × len(reps) matrix."""
-    with np.errstate(over="ignore"):
-        k = _mix64(keys.astype(np.uint64) ^ _mix64(np.full(keys.shape, seed, dtype=np.uint64)))
-        r = _mix64(reps.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed))
-        z = _mix64(k[:, None] ^ r[None, :])
-    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+#: Distinct values that one group of a permutation test holds.
+VALUES = 4096
 
 
 def row_key(df: DataFrame, cols: Sequence[str] | None = None) -> Column:
@@ -42,38 +24,28 @@ def row_key(df: DataFrame, cols: Sequence[str] | None = None) -> Column:
     return F.xxhash64(*[F.col(c) for c in (cols or df.columns)])
 
 
-def bootstrap_means(df: DataFrame, value: str, key: Column, reps: int, seed: int = 1,
-                    shift: Column | None = None, chunk: int = 1024) -> DataFrame:
+def bootstrap_means(df: DataFrame, value: str, reps: int, seed: int = 1) -> DataFrame:
     """Replicate table (replicate, stat): the mean of ``value`` over resamples with replacement.
 
-    Each row enters replicate r with a Poisson(1) weight drawn from hash(seed, r, key), so a
-    resample's size varies around n, as in the Poisson bootstrap. Every task folds its rows into
-    (Σw, Σwx) per replicate; Spark then adds those partials. ``shift`` is added to the value first.
+    In the Poisson bootstrap every row enters a resample a Poisson(1) number of times, so n rows of equal
+    value enter it Poisson(n) times together. One draw per distinct value and replicate is therefore
+    enough, however many rows there are. Draws are seeded by (seed, value), not by partition.
     """
-    v = F.col(value).cast("double")
-    if shift is not None:
-        v = v + shift
-    rows = df.select(key.alias("k"), v.alias("x")).where(F.col("x").isNotNull())
-    # The work is rows × replicates; spread it over every core even when the input arrives as a few
-    # coalesced partitions. Draws depend on the row key, not the partition, so results are unchanged.
-    rows = rows.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    rep_ids = np.arange(1, reps + 1, dtype=np.int64)
+    values = df.select(F.col(value).cast("double").alias("x")).where("x is not null").groupBy("x").count()
+    values = values.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
     def fold(batches):
-        sw = np.zeros(reps)
-        swx = np.zeros(reps)
+        total, weighted = np.zeros(reps), np.zeros(reps)
         for pdf in batches:
-            keys = pdf["k"].to_numpy(dtype=np.int64).view(np.uint64)
-            xs = pdf["x"].to_numpy(dtype=float)
-            for s in range(0, len(keys), chunk):
-                u = hash_uniforms(seed, keys[s:s + chunk], rep_ids)
-                w = np.searchsorted(_POISSON1_CDF, u).astype(np.float64)
-                sw += w.sum(axis=0)
-                swx += xs[s:s + chunk] @ w
-        yield pd.DataFrame({"replicate": rep_ids.astype(np.int32), "sw": sw, "swx": swx})
+            xs = pdf["x"].to_numpy(np.float64)
+            for x, bits, n in zip(xs, xs.view(np.uint64), pdf["count"]):
+                times = np.random.Generator(np.random.Philox(key=np.array([seed, bits], np.uint64))).poisson(n, reps)
+                total += times
+                weighted += x * times
+        yield pd.DataFrame({"replicate": np.arange(1, reps + 1, dtype=np.int32), "total": total, "weighted": weighted})
 
-    parts = rows.mapInPandas(fold, "replicate int, sw double, swx double")
-    return parts.groupBy("replicate").agg((F.sum("swx") / F.sum("sw")).alias("stat"))
+    return values.mapInPandas(fold, "replicate int, total double, weighted double").groupBy("replicate").agg(
+        F.try_divide(F.sum("weighted"), F.sum("total")).alias("stat"))
 
 
 def binomial_share_replicates(spark: SparkSession, n: Column, p: Column, reps: int, seed: int = 1) -> DataFrame:
@@ -106,62 +78,60 @@ def percentile_interval(reps: DataFrame, level: float, stat: str = "stat") -> Da
     )
 
 
-def permutation_group_sums(
-    rows: DataFrame, key: Column, value: str, in_a: Column, reps: int, seed: int = 1, rows_per_bucket: int = 4096
-) -> DataFrame:
-    """(replicate, sum_a): the sum of ``value`` over a uniformly random subset of the size of group A.
+def chosen(counts: np.ndarray, size: int, draws: np.random.Generator) -> np.ndarray:
+    """How many items of each kind a random choice of ``size`` items holds, all items being equally likely.
 
-    The subset keeps the group size exactly. Rows fall into hash buckets; per replicate a
-    multivariate hypergeometric draw splits the A-count across buckets, and each bucket then
-    picks that many of its rows without replacement. All draws are seeded by (seed, replicate,
-    bucket), so the result does not depend on partitioning. Work is O(rows × replicates) spread over
-    buckets; the shuffle carries one partial per bucket and replicate.
+    Every item is first taken with the same chance, which costs one binomial draw per kind; what is then
+    too much or too little, about the square root of ``size``, is put back or taken in the same way. The
+    distribution is exact for any number of items.
     """
-    base = rows.select(key.alias("k"), F.col(value).cast("double").alias("x"), in_a.cast("int").alias("a"))
-    totals = base.agg(F.count(F.lit(1)).alias("n"), F.sum("a").alias("n_a")).first()
-    n, n_a = int(totals["n"]), int(totals["n_a"] or 0)
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
-    base = base.withColumn("j", F.pmod(F.xxhash64("k", F.lit(seed)), F.lit(n_buckets)).cast("int"))
-    sizes_rows = base.groupBy("j").count().collect()
-    sizes = np.zeros(n_buckets, dtype=np.int64)
-    for r in sizes_rows:
-        sizes[r["j"]] = r["count"]
-    spark = rows.sparkSession
+    taken, left = np.zeros_like(counts), counts
+    while size:
+        total = int(left.sum())
+        if 2 * size > total:
+            return taken + left - chosen(left, total - size, draws)
+        more = draws.binomial(left, size / total)
+        size -= int(more.sum())
+        if size < 0:
+            more, size = more - chosen(more, -size, draws), 0
+        taken, left = taken + more, left - more
+    return taken
+
+
+def permutation_group_sums(rows: DataFrame, value: str, in_a: Column, reps: int, seed: int = 1) -> DataFrame:
+    """(replicate, sum_a): the sum of ``value`` over a random choice of as many rows as ``in_a`` marks.
+
+    Rows of equal value are interchangeable, so each replicate only draws how many rows of each distinct
+    value are chosen. Values fall into groups by hash; a first draw splits the choice over the groups, and
+    each group splits its part over its values. Draws are seeded by (seed, replicate, group). Only the
+    groups' sizes, one number for ``VALUES`` distinct values, pass through the driver.
+    """
+    counts = rows.groupBy(F.col(value).cast("double").alias("x")).agg(F.count("*").alias("n"), F.count_if(in_a).alias("a"))
+    groups = max(1, math.ceil(counts.count() / VALUES))
+    counts = counts.withColumn("j", F.pmod(F.xxhash64("x"), F.lit(groups)).cast("int"))
+    sizes, size = np.zeros(groups, np.int64), 0
+    for r in counts.groupBy("j").agg(F.sum("n").alias("n"), F.sum("a").alias("a")).collect():
+        sizes[r["j"]] = r["n"]
+        size += r["a"]
 
     def split(batches):
         for pdf in batches:
-            out_r, out_j, out_k = [], [], []
             for r in pdf["replicate"]:
-                ks = np.random.default_rng([seed, int(r)]).multivariate_hypergeometric(sizes, n_a)
-                out_r.append(np.full(n_buckets, r, dtype=np.int32))
-                out_j.append(np.arange(n_buckets, dtype=np.int32))
-                out_k.append(ks.astype(np.int64))
-            if out_r:
-                yield pd.DataFrame({"replicate": np.concatenate(out_r), "j": np.concatenate(out_j),
-                                    "take": np.concatenate(out_k)})
-
-    draws = spark.range(1, reps + 1).select(F.col("id").cast("int").alias("replicate")).mapInPandas(
-        split, "replicate int, j int, take long"
-    )
+                yield pd.DataFrame({"replicate": np.int32(r), "j": np.arange(groups, dtype=np.int32),
+                                    "take": chosen(sizes, size, np.random.default_rng([seed, r]))})
+
+    parts = rows.sparkSession.range(1, reps + 1).select(F.col("id").cast("int").alias("replicate")).mapInPandas(
+        split, "replicate int, j int, take long")
+
+    def pick(values: pd.DataFrame, takes: pd.DataFrame) -> pd.DataFrame:
+        values = values.sort_values("x")
+        x, n = values["x"].to_numpy(), values["n"].to_numpy()
+        sums = [float(x @ chosen(n, take, np.random.default_rng([seed, r, j])))
+                for r, j, take in takes[["replicate", "j", "take"]].itertuples(index=False)]
+        return pd.DataFrame({"replicate": takes["replicate"].astype(np.int32), "sum_a": np.array(sums, float)})
 
-    def pick(rows_pdf: pd.DataFrame, draw_pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(draw_pdf) == 0:
-            return pd.DataFrame({"replicate": [], "sum_a": []})
-        j = int(draw_pdf["j"].iloc[0])
-        rows_pdf = rows_pdf.sort_values("k", kind="mergesort")
-        xs = rows_pdf["x"].to_numpy(dtype=float)
-        m = len(xs)
-        sums = np.empty(len(draw_pdf))
-        for i, (r, take) in enumerate(zip(draw_pdf["replicate"], draw_pdf["take"])):
-            if take <= 0 or m == 0:
-                sums[i] = 0.0
-                continue
-            idx = np.random.default_rng([seed, int(r), j]).choice(m, size=int(take), replace=False)
-            sums[i] = xs[idx].sum()
-        return pd.DataFrame({"replicate": draw_pdf["replicate"].astype(np.int32).to_numpy(), "sum_a": sums})
-
-    parts = base.groupBy("j").cogroup(draws.groupBy("j")).applyInPandas(pick, "replicate int, sum_a double")
-    return parts.groupBy("replicate").agg(F.sum("sum_a").alias("sum_a"))
+    return counts.groupBy("j").cogroup(parts.groupBy("j")).applyInPandas(pick, "replicate int, sum_a double").groupBy(
+        "replicate").agg(F.sum("sum_a").alias("sum_a"))
 
 
 def quota_split(

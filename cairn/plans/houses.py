@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from cairn.functions.stats import f_upper_p, t_quantile, t_two_sided_p
 from cairn.operators.associations import category_associations
 from cairn.operators.distributions import histogram, normal_fit, normal_qq, sigma_coverage
-from cairn.operators.inference import bootstrap_means, binomial_share_replicates, percentile_interval, row_key
+from cairn.operators.inference import bootstrap_means, binomial_share_replicates, percentile_interval
 from cairn.operators.linear import (
     build_design, cross_products, design_frame, fitted_rows, linear_dependencies, ols_from_cross, rank_deficient_terms, string_levels,
 )
@@ -456,7 +456,7 @@ def _distinct_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def lot_area_bootstrap_replicates(spark: SparkSession, base_dir: str, reps: int = 1000, seed: int = 1) -> DataFrame:
     """One mean lot area per Poisson-bootstrap resample of the distinct sales."""
     h = _distinct_sales(spark, base_dir)
-    return bootstrap_means(h, "sqft_lot", row_key(h), reps, seed).select("replicate", "stat")
+    return bootstrap_means(h, "sqft_lot", reps, seed).select("replicate", "stat")
 
 
 def lot_area_bootstrap_interval(spark: SparkSession, base_dir: str, reps: int = 1000, seed: int = 1,
@@ -498,7 +498,7 @@ def test_mean_price(spark: SparkSession, base_dir: str, mu: float | None = None,
     md = model_data(spark, base_dir)
     m = md.agg(F.avg("price")).scalar()
     mu_col = F.lit(float(mu)) if mu is not None else exact_quantile(md, "price", 0.5)
-    r = bootstrap_means(md, "price", row_key(md), reps, seed, shift=mu_col - m)
+    r = bootstrap_means(md, "price", reps, seed).withColumn("stat", F.col("stat") - m + mu_col)
     obs = md.agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("observed_mean"))
     tail = r.agg(
         F.avg((F.col("stat") >= m).cast("double")).alias("up"), F.avg((F.col("stat") <= m).cast("double")).alias("down")

@@ -95,8 +95,8 @@ def test_bootstrap_within_bounds(spark):
     assert abs(reps["stat"].std() - se) <= 0.1 * se
     again = houses.lot_area_bootstrap_replicates(spark, base, reps=1000, seed=3)
     spread = houses._distinct_sales(spark, base).repartition(7)
-    from cairn.operators.inference import bootstrap_means, row_key
-    other = bootstrap_means(spread, "sqft_lot", row_key(spread), 1000, 3).toPandas().sort_values("replicate")
+    from cairn.operators.inference import bootstrap_means
+    other = bootstrap_means(spread, "sqft_lot", 1000, 3).toPandas().sort_values("replicate")
     np.testing.assert_allclose(other["stat"].to_numpy(), reps.sort_values("replicate")["stat"].to_numpy(), rtol=1e-12)
     iv = houses.lot_area_bootstrap_interval(spark, base).toPandas().set_index("level")
     for level, z in ((0.95, 1.959964), (0.99, 2.575829)):
