@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from cairn.llm.tables import load, small_enough, stored
 
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+[^>]*)>""", re.DOTALL)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""", re.DOTALL)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Elements that start and end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
@@ -24,7 +24,7 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
     thead tr ul""".split())
 
 #: Elements whose content is not text, up to their end tag.
-RAW = frozenset("script style noscript template iframe svg textarea select title object canvas math".split())
+RAW = frozenset("script style noscript template iframe svg textarea select title object canvas annotation annotation-xml".split())
 
 #: Elements that never belong to the main text.
 ASIDE = frozenset("head nav aside footer form menu dialog button".split())
@@ -38,6 +38,9 @@ AROUND = frozenset("""ad ads advert adverts advertisement advertising banner bre
 #: Elements that hold the main text, whose names tell what else the page has.
 HOLDERS = frozenset("html body main article".split())
 
+#: Elements of running text, whose ids are often made from their own words.
+WORDED = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd pre blockquote figure table".split())
+
 #: An open element of the first kind ends when one of the second starts.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}}
 
@@ -47,7 +50,7 @@ LEAST_PAGES, LEAST_IMPORTANCE = 10, 0.3
 
 @dataclass
 class Part:
-    """An element of the page: its path of tags and names, and whether it lies in the article or around it."""
+    """An element of the page: a hash of its path of tags and names, and whether it lies in the article or around it."""
 
     tag: str
     path: str
@@ -95,14 +98,15 @@ def blocks(page: str) -> Iterator[tuple[Part, str]]:
         if open_parts[-1].tag == "p" or tag in ENDED_BY.get(open_parts[-1].tag, ()):
             open_parts.pop()
         above = open_parts[-1]
-        names = sorted({word for found in NAMES.findall(mark[3]) for word in re.findall(r"[a-z]+", re.sub(
-            r"(?<=[a-z])(?=[A-Z])", " ", "".join(found)).lower())})
+        names = sorted({word for kind, *found in NAMES.findall(mark[3]) if kind.lower() != "id" or tag not in WORDED
+                        for word in re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", "".join(found)).lower())})
         label = ".".join([tag, *names])
         article = above.article or tag in ("article", "main")
         named = tag not in HOLDERS and not AROUND.isdisjoint(names)
         around = above.around or tag in ASIDE or named or tag == "header" and not above.article
         above.children.append(label)
-        open_parts.append(Part(tag, f"{above.path}/{label}", article, around, not names and above.article))
+        path = xxhash.xxh3_64_hexdigest(f"{above.path}/{label}".encode("utf-8", "replace"))
+        open_parts.append(Part(tag, path, article, around, not names and above.article))
     yield from block()
 
 
