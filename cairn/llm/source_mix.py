@@ -20,7 +20,7 @@ SAMPLE = 0.5
 #: Exponent that flattens the shares found in the corpus into default targets: 1 keeps them, 0 makes them equal.
 FLATTEN = 0.7
 
-#: Weights count as settled once none changes by more than this share in a cycle.
+#: Weights count as settled once a cycle moves no more than this share of all tokens wanted.
 SETTLED = 0.001
 
 
@@ -48,7 +48,9 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], tokens: float) -> Dat
     """``cells`` with the ``weight`` in tokens that each gives to the sample.
 
     Weights are scaled to the targets of one margin after the other, again and again, until they
-    settle. No cell gives more tokens than it has; the others then make up for it as far as they can.
+    settle: until a round moves no more than SETTLED of all the tokens wanted. No cell gives more tokens than
+    it has; the others then make up for it as far as they can. Where targets contradict each other, as when a
+    source has one language only, the last margin's count most.
     """
     weights = cells.withColumn("weight", F.col("tokens").cast("double"))
     while True:
@@ -56,11 +58,11 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], tokens: float) -> Dat
         for margin, target in targets.items():
             sums = scaled.groupBy(margin).agg(F.sum("weight").alias("whole"))
             scaled = scaled.join(sums.join(target, margin), margin).withColumn("weight", F.least(
-                F.col("tokens").cast("double"), F.col("weight") * F.col("target") * tokens / F.col("whole"))).drop("whole", "target")
+                F.col("tokens").cast("double"), F.when(F.col("whole") > 0, F.col("weight") * F.col("target") * tokens / F.col("whole")).otherwise(0.0))).drop("whole", "target")
         scaled = stored(scaled, "mixture-weights")
-        change = scaled.agg(F.max(F.abs(F.col("weight") / F.col("before") - 1))).first()[0]
+        moved = scaled.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0]
         weights = scaled.drop("before")
-        if (change or 0) <= SETTLED:
+        if (moved or 0) <= SETTLED * tokens:
             return weights
 
 
