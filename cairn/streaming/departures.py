@@ -9,6 +9,15 @@ from pyspark.sql import types as T
 from cairn.sources.tables import SCHEMAS
 
 
+#: Trips that one task compares when repeated rows are dropped.
+TASK_TRIPS = 250_000
+
+
+def distinct_trips(trips: DataFrame) -> DataFrame:
+    """``trips`` without repeated rows, spread over more tasks the more trips there are."""
+    return trips.repartition(trips.count() // TASK_TRIPS + 1, *trips.columns).distinct()
+
+
 def hour_start(time: Column) -> Column:
     """The full hour of a local time, whatever the session's time zone."""
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
@@ -31,7 +40,7 @@ def run_hourly_departures(spark: SparkSession, source_dir: str, target: str, che
         kept = batch.sparkSession.read.schema(T.StructType([*batch.schema.fields, T.StructField("month", T.DateType())])).parquet(
             f"{target}/trips")
         touched = F.col("month").isin({day.replace(day=1) for day in days}) & F.to_date("start_time").isin(days)
-        kept.where(touched).distinct().groupBy(hour_start(F.col("start_time")).alias("window_start"), "start_station").agg(
+        distinct_trips(kept.where(touched)).groupBy(hour_start(F.col("start_time")).alias("window_start"), "start_station").agg(
             F.count("*").alias("departures")).write.mode("append").parquet(f"{target}/departures")
 
     stream = spark.readStream.schema(SCHEMAS["bike_trips"]).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)

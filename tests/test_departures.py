@@ -1,6 +1,7 @@
 from datetime import datetime
 
 from cairn.sources.tables import SCHEMAS
+from cairn.streaming import departures
 from cairn.streaming.departures import hourly_departures, run_hourly_departures
 
 
@@ -29,3 +30,10 @@ def test_late_and_repeated_trips_count_once(spark, tmp_path):
             assert len(got) == len(want) and {(r.start_station, r.window_start, r.departures) for r in got} == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_tasks_that_drop_repeated_trips_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(departures, "TASK_TRIPS", 100)
+    trips = spark.range(450).selectExpr("id AS bike_id", "id % 3 AS start_station")
+    sizes = [len(part) for part in departures.distinct_trips(trips.union(trips)).rdd.glom().collect()]
+    assert len(sizes) == 10 and sum(sizes) == 450 and max(sizes) < 100
